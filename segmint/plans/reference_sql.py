@@ -1,0 +1,3 @@
+"""DuckDB statements stating what some queries return (filled in below)."""
+
+ORACLE_SQL: dict[str, str] = {}
