@@ -17,6 +17,32 @@ from segmint.presets import DISCRETE_COLUMNS, VALUE_COUNT_COLUMNS
 from segmint.sources.tables import double_columns, read_customers
 
 
+# DuckDB statements of what some jobs return, over the tables as views.
+DUPLICATE_COUNT_SQL = """
+SELECT count(*)::BIGINT AS total_rows, count(DISTINCT customer_id)::BIGINT AS distinct_ids,
+       (count(*) - count(DISTINCT customer_id))::BIGINT AS duplicates
+FROM customer_info
+"""
+
+ROW_LOSS_PCT_SQL = """
+WITH c AS (SELECT count(*) AS b, count(DISTINCT customer_id) AS a FROM customer_info)
+SELECT b::BIGINT AS rows_before, a::BIGINT AS rows_after,
+       CASE WHEN b = 0 THEN NULL ELSE round_even((b - a) * 100.0 / b, 2) END AS pct
+FROM c
+"""
+
+IMPUTE_HOUSEHOLD_SQL = """
+WITH f AS (
+  SELECT * FROM customer_info
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at) = 1
+)
+SELECT customer_id,
+       CASE WHEN kids_home IS NULL AND (teens_home IS NULL OR teens_home > 0) THEN 0.0 ELSE kids_home END AS kids_home,
+       CASE WHEN teens_home IS NULL AND (kids_home IS NULL OR kids_home > 0) THEN 0.0 ELSE teens_home END AS teens_home
+FROM f
+"""
+
+
 def _enriched(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
     rows = customers if customers is not None else feat.distinct_rows(read_customers(spark, data_dir))
     return feat.enrich_customers(rows, basket_rollup(prepared_baskets(spark, data_dir)))

@@ -11,6 +11,60 @@ from segmint.presets import DEFAULT_RUN, LOCATION_AND_CARD
 from segmint.sources.tables import double_columns
 
 
+# DuckDB statements of what some jobs return, over the tables as views.
+_LABELLED_SQL = """
+WITH first_rows AS (
+  SELECT * FROM customer_info
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at) = 1
+), run_labels AS (
+  SELECT DISTINCT customer_id, cluster FROM segment_labels WHERE run = 'kmeans10'
+), labelled AS (
+  SELECT f.*, l.cluster FROM first_rows f JOIN run_labels l USING (customer_id)
+)
+"""
+
+CLUSTER_SIZES_SQL = _LABELLED_SQL + """
+SELECT cluster, count(*)::BIGINT AS customers FROM labelled GROUP BY cluster
+"""
+
+SPEND_SHARE_SQL = _LABELLED_SQL + """
+, per AS (
+  SELECT cluster, count(*)::BIGINT AS individuals,
+         sum(coalesce(lifetime_spend_groceries, 0) + coalesce(lifetime_spend_electronics, 0)
+           + coalesce(lifetime_spend_vegetables, 0) + coalesce(lifetime_spend_nonalcohol_drinks, 0)
+           + coalesce(lifetime_spend_alcohol_drinks, 0) + coalesce(lifetime_spend_meat, 0)
+           + coalesce(lifetime_spend_fish, 0) + coalesce(lifetime_spend_hygiene, 0)
+           + coalesce(lifetime_spend_petfood, 0) + coalesce(lifetime_spend_videogames, 0)) AS total_spend
+  FROM labelled GROUP BY cluster
+)
+SELECT cluster, individuals, total_spend,
+       individuals * 100.0 / sum(individuals) OVER () AS individuals_pct,
+       total_spend * 100.0 / sum(total_spend) OVER () AS spend_pct,
+       (total_spend * 100.0 / sum(total_spend) OVER ()) / (individuals * 100.0 / sum(individuals) OVER ()) AS ratio
+FROM per
+"""
+
+GEO_DENSITY_SQL = _LABELLED_SQL + """
+SELECT cluster::INTEGER AS cluster, floor(latitude / 0.05)::BIGINT AS cell_lat, floor(longitude / 0.05)::BIGINT AS cell_lon,
+       count(*)::BIGINT AS customers, avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
+FROM labelled WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+LABEL_AGREEMENT_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, cluster AS cluster_a FROM segment_labels WHERE run = 'kmeans10'),
+     b AS (SELECT DISTINCT customer_id, cluster AS cluster_b FROM segment_labels WHERE run = 'ward8'),
+     pairs AS (SELECT cluster_a, cluster_b, count(*)::BIGINT AS customers FROM a JOIN b USING (customer_id) GROUP BY 1, 2)
+SELECT cluster_a, cluster_b, customers, customers / sum(customers) OVER (PARTITION BY cluster_a) AS share_of_a FROM pairs
+"""
+
+RELABEL_CLUSTERS_SQL = """
+SELECT DISTINCT customer_id,
+       (CASE cluster WHEN 0 THEN 1 WHEN 1 THEN 0 ELSE cluster END)::INTEGER AS cluster
+FROM segment_labels WHERE run = 'kmeans10'
+"""
+
+
 def _features(labelled: DataFrame) -> list[str]:
     return double_columns(labelled, exclude=["customer_id"])
 
