@@ -65,28 +65,20 @@ def item_pairs(baskets: DataFrame) -> DataFrame:
 def item_summary(baskets: DataFrame, keys=()) -> DataFrame:
     """Invoices and distinct customers per item (and per ``keys``, e.g. cluster).
 
-    Both counts are plain map-side-combined counts: invoices over distinct
-    ``(item, invoice)`` pairs, customers over distinct ``(item, customer)``
-    pairs.  The two results are hash partitioned alike, so joining them
-    adds no shuffle.
+    One scan, two map-side-combined aggregations and no join: baskets are
+    first counted per ``(item, customer)`` (NULL customers form one group),
+    then per item the counts are summed for invoices and the non-NULL
+    customers counted.  A heavy account adds one row per item and task.
     """
     keys = list(keys)
     pairs = baskets.select(
         *keys, "invoice_id", "customer_id", F.explode(F.array_distinct("items")).alias("list_of_goods")
     )
     grp = keys + ["list_of_goods"]
-    invoices = pairs.groupBy(*grp).agg(F.count(F.lit(1)).alias("invoice_count"))
-    customers = (
-        pairs.filter(F.col("customer_id").isNotNull())
-        .select(*grp, "customer_id")
-        .distinct()
-        .groupBy(*grp)
-        .agg(F.count(F.lit(1)).alias("customer_count"))
-    )
-    return invoices.join(customers, grp, "left").select(
-        *grp,
-        F.col("invoice_count").cast("bigint"),
-        F.coalesce(F.col("customer_count"), F.lit(0)).cast("bigint").alias("customer_count"),
+    per_customer = pairs.groupBy(*grp, "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_customer.groupBy(*grp).agg(
+        F.sum("n").cast("bigint").alias("invoice_count"),
+        F.count("customer_id").cast("bigint").alias("customer_count"),
     )
 
 
