@@ -31,6 +31,17 @@ SELECT b::BIGINT AS rows_before, a::BIGINT AS rows_after,
 FROM c
 """
 
+DESCRIBE_NUMERIC_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT * EXCLUDE (customer_id, customer_name, customer_gender, customer_birthdate, extracted_at)
+           FROM customer_info)
+  ON COLUMNS(*) INTO NAME feature VALUE v
+)
+SELECT feature, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY feature
+"""
+
 IMPUTE_HOUSEHOLD_SQL = """
 WITH f AS (
   SELECT * FROM customer_info

@@ -44,6 +44,15 @@ SELECT cluster, individuals, total_spend,
 FROM per
 """
 
+CLUSTER_SUMMARY_SQL = _LABELLED_SQL + """
+, long AS (
+  UNPIVOT (SELECT * EXCLUDE (customer_id, customer_name, customer_gender, customer_birthdate, extracted_at)
+           FROM labelled)
+  ON COLUMNS(* EXCLUDE (cluster)) INTO NAME feature VALUE v
+)
+SELECT feature, cluster::INTEGER AS cluster, avg(v) AS mean FROM long GROUP BY feature, cluster
+"""
+
 GEO_DENSITY_SQL = _LABELLED_SQL + """
 SELECT cluster::INTEGER AS cluster, floor(latitude / 0.05)::BIGINT AS cell_lat, floor(longitude / 0.05)::BIGINT AS cell_lon,
        count(*)::BIGINT AS customers, avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
