@@ -42,6 +42,27 @@ SELECT feature, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std
 FROM long GROUP BY feature
 """
 
+HISTOGRAM_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT * EXCLUDE (customer_id, customer_name, customer_gender, customer_birthdate, extracted_at,
+                             kids_home, teens_home, number_complaints, distinct_stores_visited, typical_hour)
+           FROM customer_info)
+  ON COLUMNS(*) INTO NAME feature VALUE v
+), rng AS (
+  SELECT feature, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 30.0 AS w FROM long GROUP BY feature
+), binned AS (
+  SELECT feature, CASE WHEN w > 0 THEN least(30, floor((v - lo) / w)::BIGINT + 1) ELSE 1 END AS bin
+  FROM long JOIN rng USING (feature)
+), counts AS (
+  SELECT feature, bin, count(*) AS c FROM binned GROUP BY feature, bin
+), grid AS (
+  SELECT feature, lo, hi, w, unnest(CASE WHEN w > 0 THEN range(1, 31) ELSE [1] END) AS bin FROM rng
+)
+SELECT g.feature, g.bin::INTEGER AS bin, lo + (g.bin - 1) * w AS lower,
+       CASE WHEN w > 0 THEN lo + g.bin * w ELSE hi END AS upper, coalesce(c, 0)::BIGINT AS count
+FROM grid g LEFT JOIN counts USING (feature, bin)
+"""
+
 IMPUTE_HOUSEHOLD_SQL = """
 WITH f AS (
   SELECT * FROM customer_info
