@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from segmint.llm.common import running_total, stored
 from segmint.llm.tokens import runs, word_encoder
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
 
-
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """The token ids of each document and ``end_id``, cut into pieces of at most ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
-    document before it), ``length``, ``ids`` (little-endian unsigned 32-bit)
-    and their ``ids_crc32``.  A null or empty text gives one piece with the end
+    document before it), ``length``, ``ids_crc32`` and, if asked for, ``ids``
+    (little-endian unsigned 32-bit).  A null or empty text gives one piece with the end
     id.  Only a document longer than ``capacity`` has more than one piece.
     """
 
@@ -29,16 +27,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
         encode, step, end = word_encoder(tokenizer_json), 4 * capacity, end_id.to_bytes(4, "little")
         for batch, texts in runs(batches):
             rows = [
-                (doc, at // step, at // 4, len(ids) // 4, ids, zlib.crc32(ids))
+                (doc, at // step, at // 4, len(ids) // 4, zlib.crc32(ids), ids)[:width]
                 for doc, whole in zip(batch.column(0).to_pylist(), encode(texts), strict=True)
                 for at in range(0, len(whole) + 4, step)
-                for ids in [(whole + end)[at : at + step]]
+                for ids in [(whole + end)[at : at + step] if at + step > len(whole) else whole[at : at + step]]
             ]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=False)]
+            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:width])
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    kinds, width = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()], 6 if with_ids else 5
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -128,4 +127,4 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, without the ids."""
-    return pack(stored(token_pieces(docs, tokenizer_json, capacity).drop("ids"), "pieces"), capacity)
+    return pack(stored(token_pieces(docs, tokenizer_json, capacity, with_ids=False), "pieces"), capacity)

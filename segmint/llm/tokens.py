@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are taken in runs of about this many bytes, and so many words are remembered.
-RUN_BYTES, REMEMBERED = 4_000_000, 600_000
+RUN_BYTES, REMEMBERED = 1_000_000, 200_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -19,16 +20,15 @@ def read_tokenizer(path: str) -> str:
 def runs(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with their texts as bytes (null: empty), each about ``RUN_BYTES`` long or one text."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
-        texts = [t or b"" for t in column.to_pylist()]
+        texts = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
         start = size = 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > RUN_BYTES:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+            if size and size + length > RUN_BYTES:
+                yield batch.slice(start, i - start), [t or b"" for t in texts[start:i].to_pylist()]
                 start, size = i, 0
-            size += len(t)
+            size += length
         if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            yield batch.slice(start), [t or b"" for t in texts[start:].to_pylist()]
 
 
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
