@@ -1,33 +1,17 @@
 """Product categories of basket items.
 
-The product-to-category map is a fixed-size reference table.  When it is
-small (checked by counting it), it is turned into a map literal and the
-lookup is a projection over the item arrays: no explode, shuffle or
-regrouping of baskets.  A large map falls back to an explode and a join.
+Baskets are taken apart into lines and joined to the product-to-category
+map; Spark broadcasts the map while it is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest mapping that is inlined into the plan as a literal map.
-MAX_INLINE_MAPPING = 50_000
-
 UNMAPPED = "unmapped"
 
 
-def _mapping_literal(mapping: DataFrame) -> Column | None:
-    if mapping.count() > MAX_INLINE_MAPPING:
-        return None
-    rows = mapping.select("product_name", "category").collect()
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r["product_name"]) for r in rows])
-    vals = F.array(*[F.lit(r["category"]).cast("string") for r in rows])
-    return F.map_from_arrays(keys, vals)
-
-
 def _exploded_categories(baskets: DataFrame, mapping: DataFrame, keep: list[str]) -> DataFrame:
     lines = baskets.select(*keep, F.posexplode("items").alias("pos", "item"))
     return lines.join(
@@ -41,15 +25,11 @@ def basket_categories(baskets: DataFrame, mapping: DataFrame) -> DataFrame:
     Items without a mapping or with a NULL category are dropped; a basket
     left with none keeps an empty array.
     """
-    lit_map = _mapping_literal(mapping)
-    if lit_map is not None:
-        cats = F.filter(F.transform("items", lambda x: F.try_element_at(lit_map, x)), lambda c: c.isNotNull())
-        return baskets.withColumn("items", F.array_distinct(cats))
     keep = [c for c in baskets.columns if c != "items"]
     lines = _exploded_categories(baskets, mapping, keep)
-    per_basket = lines.groupBy(*keep).agg(F.collect_set("category").alias("items"))
-    return baskets.select(*keep).join(per_basket, keep, "left").withColumn(
-        "items", F.coalesce(F.col("items"), F.array().cast("array<string>"))
+    per_basket = lines.groupBy("invoice_id").agg(F.collect_set("category").alias("_categories"))
+    return baskets.select(*keep).join(per_basket, "invoice_id", "left").select(
+        *keep, F.coalesce("_categories", F.array().cast("array<string>")).alias("items")
     )
 
 
@@ -59,21 +39,13 @@ def category_mix(segment_baskets: DataFrame, mapping: DataFrame) -> DataFrame:
     Every element of a basket is a line; unmapped items and NULL
     categories count as ``unmapped``.
     """
-    lit_map = _mapping_literal(mapping)
-    if lit_map is not None:
-        lines = segment_baskets.select(
-            "cluster", "invoice_id", F.explode("items").alias("item")
-        ).withColumn("category", F.coalesce(F.try_element_at(lit_map, F.col("item")), F.lit(UNMAPPED)))
-    else:
-        lines = _exploded_categories(segment_baskets, mapping, ["cluster", "invoice_id"]).withColumn(
-            "category", F.coalesce(F.col("category"), F.lit(UNMAPPED))
-        )
+    lines = _exploded_categories(segment_baskets, mapping, ["cluster", "invoice_id"]).withColumn(
+        "category", F.coalesce(F.col("category"), F.lit(UNMAPPED))
+    )
     per_invoice = lines.groupBy("cluster", "category", "invoice_id").agg(F.count(F.lit(1)).alias("n"))
     per_cat = per_invoice.groupBy("cluster", "category").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("invoices")
     )
-    from pyspark.sql import Window
-
     total = F.sum("lines").over(Window.partitionBy("cluster"))
     return per_cat.select(
         F.col("cluster").cast("int"),

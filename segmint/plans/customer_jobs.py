@@ -6,6 +6,8 @@ returns a DataFrame; nothing is computed until it is consumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmint.operators import features as feat
@@ -193,9 +195,9 @@ def minmax_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.minmax_scale(_distinct_customers(spark, data_dir))[1]
 
 
-def minmax_unscale(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_unscale(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     scaled, scaler = feat.minmax_scale(_distinct_customers(spark, data_dir))
-    return feat.minmax_unscale(scaled, scaler)
+    return feat.minmax_unscale(scaled, scaler, columns)
 
 
 # -- quality -----------------------------------------------------------------

@@ -33,13 +33,13 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> D
 
 
 def kmeans_first_k(spark: SparkSession, data_dir: str, k: int = 10, steps: int = 20) -> DataFrame:
-    labels, _, _ = km.lloyd_first_k(customer_spend_matrix(spark, data_dir), FEATURES, [k], steps)
+    labels, _ = km.lloyd_first_k(customer_spend_matrix(spark, data_dir), FEATURES, [k], steps)
     return labels.select("customer_id", F.col(f"label_{k}").alias("cluster"))
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str, k: int = 10, steps: int = 20) -> DataFrame:
     matrix = spend_matrix(first_customers(spark, data_dir), keep=FEATURES)
-    labels, _, _ = km.lloyd_first_k(matrix.select("customer_id", *FEATURES), FEATURES, [k], steps)
+    labels, _ = km.lloyd_first_k(matrix.select("customer_id", *FEATURES), FEATURES, [k], steps)
     rows = matrix.join(labels.select("customer_id", F.col(f"label_{k}").alias("cluster")), "customer_id")
     long = rows.select(
         "cluster",
@@ -58,14 +58,13 @@ def _multi_k(spark: SparkSession, data_dir: str, ks, steps: int = 20):
 
 def elbow_curve(spark: SparkSession, data_dir: str, max_k: int = 10, steps: int = 20) -> DataFrame:
     ks = list(range(1, max_k + 1))
-    labels, _, data = _multi_k(spark, data_dir, ks, steps)
-    ss = km.inertia(labels.join(data, "customer_id"), FEATURES, {k: f"label_{k}" for k in ks})
+    labels, _ = _multi_k(spark, data_dir, ks, steps)
+    ss = km.inertia(labels, FEATURES, {k: f"label_{k}" for k in ks})
     return spark.createDataFrame([(k, float(ss.get(k, 0.0))) for k in ks], "k int, inertia double")
 
 
 def _silhouettes_for_ks(spark, data_dir, ks, steps):
-    labels, _, data = _multi_k(spark, data_dir, ks, steps)
-    points = labels.join(data, "customer_id")
+    points, _ = _multi_k(spark, data_dir, ks, steps)
     means = sil.mean_silhouettes(sil.silhouette_samples(points, FEATURES, [f"label_{k}" for k in ks]))
     return points, {ks[r["run"]]: r["mean_silhouette"] for r in means.collect()}
 
@@ -181,6 +180,7 @@ def ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward.ward_linkage(customer_spend_matrix(spark, data_dir), FEATURES)
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def ward_clusters(spark: SparkSession, data_dir: str, k: int = 8, height: float | None = None) -> DataFrame:
+    """Clusters after the merges that leave ``k`` of them, or of those up to ``height`` if given."""
     matrix = customer_spend_matrix(spark, data_dir)
-    return ward.cut_tree(ward.ward_linkage(matrix, FEATURES), matrix, k=k)
+    return ward.cut_tree(ward.ward_linkage(matrix, FEATURES), matrix, k=k, height=height)

@@ -1,8 +1,9 @@
 """Shared storage for checkpoints and job outputs.
 
 On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared
-file system).  A local session without that setting gets a fresh folder
-in the system temporary directory, registered as its checkpoint folder.
+file system).  Without that setting, a session on one machine gets a fresh
+folder in the system temporary directory; on a cluster, whose machines do
+not share it, an error says what to set.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         current = sc._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
+    if not path and sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not path:
         path = tempfile.mkdtemp(prefix="segmint-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
