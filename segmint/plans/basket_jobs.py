@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators import baskets as bk
+from segmint.operators import prices as pr
 from segmint.plans.common import labels_of_run, prepared_baskets
 from segmint.sources.storage import job_dir
 from segmint.presets import DEFAULT_RUN
-from segmint.sources.tables import BASKET_SCHEMA, read_baskets, read_customers, read_mapping
+from segmint.sources.tables import BASKET_SCHEMA, read_baskets, read_customers, read_mapping, read_prices
 
 
 def parse_list_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,17 @@ def segment_category_mix(spark: SparkSession, data_dir: str, run: str = DEFAULT_
     from segmint.operators.categories import category_mix
 
     return category_mix(segment_baskets(spark, data_dir, run), read_mapping(spark, data_dir))
+
+
+def segment_spend_trend(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Monthly baskets, lines and spend of each segment, to follow how segments move."""
+    labels = labels_of_run(spark, data_dir, run).select("customer_id", F.col("cluster").cast("int"))
+    baskets = prepared_baskets(spark, data_dir).join(labels, "customer_id")
+    rows = baskets.select("cluster", "customer_id", "invoice_id", "invoice_time", "items")
+    return pr.spend_trend(rows, read_prices(spark, data_dir))
+
+
+def customer_basket_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend per category as their baskets and the prices of the day give it."""
+    baskets = prepared_baskets(spark, data_dir).select("customer_id", "invoice_time", "items")
+    return pr.basket_spend(baskets, read_prices(spark, data_dir), read_mapping(spark, data_dir))

@@ -50,6 +50,13 @@ BASKET_SCHEMA = T.StructType(
     ]
 )
 
+PRICE_SCHEMA = T.StructType(
+    [
+        T.StructField("product_name", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("unit_price", T.DoubleType()),
+    ]
+)
 MAPPING_SCHEMA = T.StructType(
     [
         T.StructField("product_name", T.StringType()),
@@ -70,6 +77,7 @@ _SCHEMAS = {
     "customer_info": CUSTOMER_SCHEMA,
     "customer_basket": BASKET_SCHEMA,
     "product_mapping": MAPPING_SCHEMA,
+    "product_prices": PRICE_SCHEMA,
     "segment_labels": LABEL_SCHEMA,
 }
 
@@ -109,6 +117,10 @@ def read_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_mapping")
 
 
+def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_prices")
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_labels")
 
