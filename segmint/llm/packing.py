@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.llm.common import running_total, stored
-from segmint.llm.tokens import runs, word_encoder
+from segmint.llm.tokens import kept_in_process, runs, word_encoder
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True) -> DataFrame:
@@ -24,7 +24,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, step, end = word_encoder(tokenizer_json), 4 * capacity, end_id.to_bytes(4, "little")
+        encode, step, end = kept_in_process(tokenizer_json, lambda: word_encoder(tokenizer_json)), 4 * capacity, end_id.to_bytes(4, "little")
         for batch, texts in runs(batches):
             rows = [
                 (doc, at // step, at // 4, len(ids) // 4, zlib.crc32(ids), ids)[:width]

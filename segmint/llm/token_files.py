@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from segmint.llm.common import text_of
-from segmint.llm.tokens import runs, word_encoder
+from segmint.llm.tokens import kept_in_process, runs, word_encoder
 from segmint.llm.word_coding import decode_lists, encode_lists
 
 
@@ -28,7 +28,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     """
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer_json), end_id.to_bytes(4, "little")
+        encode, end = kept_in_process(tokenizer_json, lambda: word_encoder(tokenizer_json)), end_id.to_bytes(4, "little")
         for batch, texts in runs(batches):
             ids = [np.frombuffer(x + end, "<u4") for x in encode(texts)]
             words, blocks = zip(*encode_lists(ids), strict=True)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in runs of about this many bytes, and so many words are remembered.
-RUN_BYTES, REMEMBERED = 1_000_000, 200_000
+RUN_BYTES, REMEMBERED = 1_000_000, 250_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,27 +34,49 @@ def runs(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tupl
             yield batch.slice(start), [t or b"" for t in texts[start:].to_pylist()]
 
 
+def kept_in_process(key: str, make: Callable[[], Callable]) -> Callable:
+    """What ``make`` returns, made once in each Python process and found again by later tasks.
+
+    Tasks get this package's functions by value, without its modules, so the
+    place that outlives a task is a module entry of its own.
+    """
+    kept = vars(sys.modules.setdefault("segmint_kept", ModuleType("segmint_kept")))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit numbers.
 
     Words between white space are encoded once and remembered: the tokenizer
     drops white space and looks at nothing across it, so the ids of a text are
-    those of its words.
+    those of its words.  It lowers all letters, and a comma or full stop after a
+    letter ends the word before it, so words that differ in these share their ids.
     """
     from array import array
 
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
+    def learn(words: list[bytes]) -> None:
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
+
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set().union(*split).difference(known))
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
+        parts = {}
+        for word in set().union(*split).difference(known):
+            ends = word[-1:] in (b",", b".") and word[-2:-1].isalpha()
+            parts[word] = (word[:-1].lower(), word[-1:]) if ends else (word.lower(), b"")
+        known[b""] = b""
+        learn(list({p for pair in parts.values() for p in pair}.difference(known)))
+        known.update((word, known[stem] + known[end]) for word, (stem, end) in parts.items())
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
