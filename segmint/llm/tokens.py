@@ -6,12 +6,17 @@ import os
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
+from unicodedata import is_normalized
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in runs of about this many bytes, and so many words are remembered.
-RUN_BYTES, REMEMBERED = 1_000_000, 250_000
+RUN_BYTES, REMEMBERED = 1_000_000, 400_000
+
+#: The signs by which byte-level tokenizers write bytes: printable Latin-1 as it is, the others from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 def read_tokenizer(path: str) -> str:
@@ -53,6 +58,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     drops white space and looks at nothing across it, so the ids of a text are
     those of its words.  It lowers all letters, and a comma or full stop after a
     letter ends the word before it, so words that differ in these share their ids.
+    A word of letters only is one unit to the tokenizer and goes to its model
+    straight away (but for sigma, whose lower case depends on its place).
     """
     from array import array
 
@@ -62,7 +69,18 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
-    def learn(words: list[bytes]) -> None:
+    def learn(every: list[bytes]) -> None:
+        words = []
+        for word in every:
+            text = word.decode()
+            lower = text.lower()
+            if lower.isascii() and lower.isalpha():
+                known[word] = array("I", [t.id for t in tokenizer.model.tokenize(lower)]).tobytes()
+            elif lower.isalpha() and is_normalized("NFC", text) and not {"σ", "ς"} & set(lower):
+                signs = lower.encode().decode("latin-1").translate(BYTE_SIGNS)
+                known[word] = array("I", [t.id for t in tokenizer.model.tokenize(signs)]).tobytes()
+            else:
+                words.append(word)
         found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found, strict=True))
 

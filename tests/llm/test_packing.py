@@ -6,6 +6,7 @@ from collections import defaultdict
 from tokenizers import Tokenizer
 
 from segmint.llm import packing
+from segmint.llm.tokens import word_encoder
 
 
 def check_layout(pieces, capacity):
@@ -57,3 +58,11 @@ def test_plan_places_every_piece_once():
             used = check_layout(pieces, capacity)
             large = sum(n for k, n in counts.items() if 2 * k > capacity)
             assert used <= max(large, 1.25 * sum(k * n for k, n in counts.items()) / capacity) * 1.2 + 2
+
+
+def test_words_are_encoded_as_the_tokenizer_does(tokenizer_json):
+    tokenizer, draw = Tokenizer.from_str(tokenizer_json), random.Random(8)
+    parts = ["Éa", "e\u0301", "ΑΣ", "İ", "ß", "x,", "y.", "..", "'s", "don't", "3", "漢字", "\x1c", "\u2003", "\xa0", "<|endoftext|>", "Ab", " ", "\n", "ª", "ﬁ"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 9))) for _ in range(5000)]
+    got = word_encoder(tokenizer_json)([t.encode() for t in texts])
+    assert got == [array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
