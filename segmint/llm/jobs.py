@@ -88,9 +88,10 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    numbers = [
-        F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in private.KINDS
-    ]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    numbers = [number(k) for k in private.KINDS]
     return rows.select("doc_id", *numbers, F.sha2(listed("found.base"), 256).alias("base_sha256"), listed("found.spans").alias("spans"))
 
 

@@ -110,7 +110,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    begun = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.left(w, F.lit(n)), F.lit("*"))) for n in (4, 5, 6)]
+
+    def beginnings(letters: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= letters), lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
+
+    begun = [beginnings(n) for n in (4, 5, 6)]
     counts = (
         texts.select("toxic", F.explode(F.array_distinct(F.concat(words, *begun))).alias("term"))
         .groupBy("term")
