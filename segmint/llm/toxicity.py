@@ -58,26 +58,31 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
     return vote
 
 
-def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, prior: float, given: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
     """The chance of label 1 for each row of ``votes``, by expectation maximisation.
 
     Every voter has chances of voting 1, 0 and -1 for either label.  A voter that
     agrees with others beyond what the label explains counts for less: its
     evidence is divided by the sum of its correlations, its own (1) included.
+    ``given`` labels (0 or 1) are one more voter, right in 99 of 100 cases; they
+    keep the two groups from becoming, say, two languages.
     """
+    known = 0.0 if given is None else (2 * given - 1) * np.log(99)
     kinds = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     chance = np.where((votes > 0).any(axis=1), 0.9, 0.1)
     share = np.ones(votes.shape[1])
+    if given is not None:
+        chance = np.where(given > 0, 0.99, 0.01)
     for _ in range(rounds):
         either = []
         for p in (chance, 1 - chance):
             either.append((np.einsum("n,nvk->vk", p, kinds) + 0.1) / (p.sum() + 0.3))
-        given = chance[:, None] * np.einsum("vk,k->v", either[0], [-1, 0, 1]) + (1 - chance[:, None]) * np.einsum("vk,k->v", either[1], [-1, 0, 1])
-        rest = votes - given
+        expected = chance[:, None] * np.einsum("vk,k->v", either[0], [-1, 0, 1]) + (1 - chance[:, None]) * np.einsum("vk,k->v", either[1], [-1, 0, 1])
+        rest = votes - expected
         scale = np.sqrt((rest**2).mean(axis=0)) + 1e-3
         share = 1 / np.maximum(1, np.clip(rest.T @ rest / len(votes) / np.outer(scale, scale), 0, 1).sum(axis=0))
         evidence = np.einsum("nvk,vk->nv", kinds, np.log(either[0] / either[1])) @ share
-        chance = 1 / (1 + np.exp(-np.clip(evidence + np.log(prior / (1 - prior)), -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(evidence + known + np.log(prior / (1 - prior)), -30, 30)))
     return chance
 
 
@@ -97,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
 
     At most ``most`` labelled documents are used, chosen by a hash of their id,
     and equal texts count once; rows without id or label are passed over.  The
-    terms are words, and word beginnings of four to six letters, found in 1 of 50
+    terms are words, and word beginnings of four to nine letters, found in 1 of 50
     toxic texts or more and at least 30 times as often there as in clean ones,
     at most ``terms`` of them.  Without toxic texts there are none and all
     scores are low.
@@ -114,7 +119,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
     def beginnings(letters: int) -> Column:
         return F.transform(F.filter(words, lambda w: F.length(w) >= letters), lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
 
-    begun = [beginnings(n) for n in (4, 5, 6)]
+    begun = [beginnings(n) for n in range(4, 10)]
     counts = (
         texts.select("toxic", F.explode(F.array_distinct(F.concat(words, *begun))).alias("term"))
         .groupBy("term")
@@ -123,10 +128,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
         .where((F.col("bad") / max(toxic, 1)) >= 30 * (F.col("good") / max(clean, 1)))
     )
     found = [r["term"] for r in counts.orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "term").limit(terms).collect()]
-    votes = np.array([r["votes"] for r in texts.select(vote_on(F.col("text"), found).alias("votes")).collect()])
+    rows = texts.select("toxic", vote_on(F.col("text"), found).alias("votes")).collect()
+    votes, given = np.array([r["votes"] for r in rows]), np.array([r["toxic"] for r in rows])
     if not len(votes) or not toxic:
         return ToxicityModel([], np.zeros(len(PATTERNS)), -3.0)
-    target = posterior_labels(votes, (toxic + 1) / (toxic + clean + 2))
+    target = posterior_labels(votes, (toxic + 1) / (toxic + clean + 2), given)
     weights = fit_linear(votes, target)
     return ToxicityModel(found, weights[:-1], float(weights[-1]))
 
