@@ -35,12 +35,21 @@ def basket_sizes(baskets: DataFrame) -> DataFrame:
 
 
 def prepare_baskets(raw: DataFrame):
-    """Latest version of each invoice, parsed.  Returns ``(parsed, quarantine)``.
+    """Latest version of each invoice, parsed and split by ``split_parsed``."""
+    return split_parsed(parse_latest(raw))
+
+
+def parse_latest(raw: DataFrame) -> DataFrame:
+    """The latest version of each invoice with its parsed list."""
+    return parse_list_column(latest_invoices(raw))
+
+
+def split_parsed(latest: DataFrame):
+    """Baskets whose list parsed, and the others.  Returns ``(parsed, quarantine)``.
 
     ``parsed`` has one row per invoice whose latest list parses;
     ``quarantine`` keeps the others with their raw text and a reason.
     """
-    latest = parse_list_column(latest_invoices(raw))
     parsed = basket_sizes(latest.filter(F.col("parse_ok"))).select(
         "invoice_id", "customer_id", "invoice_time", "items", "items_count", "distinct_items_count"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmint.operators import baskets as bk
 from segmint.operators import prices as pr
 from segmint.plans.common import labels_of_run, prepared_baskets
-from segmint.sources.storage import job_dir
+from segmint.sources.storage import cut, job_dir
 from segmint.presets import DEFAULT_RUN
 from segmint.sources.tables import BASKET_SCHEMA, read_baskets, read_customers, read_mapping, read_prices
 
@@ -41,7 +41,7 @@ def write_prepared_baskets(spark: SparkSession, raw: DataFrame, out_dir: str) ->
 
     Overwrites earlier output of the same folder.  Returns the table paths.
     """
-    parsed, quarantine = bk.prepare_baskets(raw)
+    parsed, quarantine = bk.split_parsed(cut(bk.parse_latest(raw)))
     paths = {n: f"{out_dir}/{n}" for n in ("baskets", "quarantine", "item_summary")}
     parsed.write.mode("overwrite").parquet(paths["baskets"])
     quarantine.write.mode("overwrite").parquet(paths["quarantine"])
