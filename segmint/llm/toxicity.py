@@ -1,7 +1,7 @@
 """A toxicity score for texts, learnt by weak supervision.
 
-Many simple voters, words and word beginnings that toxic texts favour and a few
-patterns, each judge a text or abstain.  A generative model of their votes
+Many simple voters, words and word beginnings that toxic texts favour or repeat
+and a few patterns, each judge a text or abstain.  A generative model of their votes
 estimates how accurate each is and which of them agree beyond what the label
 explains.  Its posterior labels train a linear classifier over the votes.
 """
@@ -20,10 +20,16 @@ from segmint.llm.common import stored
 
 PATTERNS = ("no term", "several terms", "one term in 50 words", "mostly capitals", "many marks")
 
+#: A text repeats a word beginning if twice or more, and at least one in so many words, begin so.
+REPEATED_IN = 150
+
 
 @dataclass
 class ToxicityModel:
-    """``terms`` end in ``*`` where they stand for all words that begin so; ``weights`` are theirs and the patterns'."""
+    """``terms`` end in ``*`` where they stand for any word that begins so, in ``+`` if only for repeated ones.
+
+    ``weights`` are theirs and the patterns'.
+    """
 
     terms: list[str]
     weights: np.ndarray
@@ -36,20 +42,23 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
 
     automaton = ahocorasick.Automaton()
     for i, term in enumerate(terms):
-        word = term.rstrip("*")
-        automaton.add_word(word, [*automaton.get(word, []), (i, len(word), term.endswith("*"))])
+        word = term.rstrip("*+")
+        automaton.add_word(word, [*automaton.get(word, []), (i, len(word), term != word)])
     if terms:
         automaton.make_automaton()
+    repeated = np.array([term.endswith("+") for term in terms], bool)
 
     def vote(text: str) -> np.ndarray:
-        votes, lower, hits = np.zeros(len(terms) + len(PATTERNS), np.float32), text.lower(), set()
+        votes, lower, met = np.zeros(len(terms) + len(PATTERNS), np.float32), text.lower(), []
         for end, found in automaton.iter(lower) if terms else ():
             for i, length, begins in found:
                 start = end - length
                 if (start < 0 or not lower[start].isalnum()) and (begins or not lower[end + 1 : end + 2].isalnum()):
-                    votes[i] = 1
-                    hits.add(end - length)
+                    met.append((i, start))
         words = text.count(" ") + 1
+        times = np.bincount([i for i, _ in met], minlength=len(terms)) if met else np.zeros(len(terms))
+        votes[: len(terms)] = np.where(repeated, (times > 1) & (times * REPEATED_IN >= words), times > 0)
+        hits = {start for i, start in met if votes[i]}
         capitals = sum(map(str.isupper, text[:: max(1, len(text) // 1000)])) / (1 + min(len(text), 1000))
         marks = sum(map(text.count, "!*#$%&")) / (1 + len(text))
         votes[len(terms) :] = (-(not hits), len(hits) > 1, 50 * len(hits) >= words, capitals > 0.5, marks > 0.1)
@@ -102,9 +111,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
 
     At most ``most`` labelled documents are used, chosen by a hash of their id,
     and equal texts count once; rows without id or label are passed over.  The
-    terms are words, and word beginnings of four to nine letters, found in 1 of 50
-    toxic texts or more and at least 30 times as often there as in clean ones,
-    at most ``terms`` of them.  Without toxic texts there are none and all
+    terms are words, and word beginnings of four to nine letters, found or repeated
+    in 1 of 50 toxic texts or more and at least 30 times as often there as in clean
+    ones, at most ``terms`` of them.  Without toxic texts there are none and all
     scores are low.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_id"), "toxic")
@@ -114,14 +123,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
     texts = stored(texts.groupBy(F.xxhash64("text").alias("_digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")), "toxic-texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
     def beginnings(letters: int) -> Column:
-        return F.transform(F.filter(words, lambda w: F.length(w) >= letters), lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
+        return F.transform(F.filter("words", lambda w: F.length(w) >= letters), lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
 
-    begun = [beginnings(n) for n in range(4, 10)]
+    said = texts.select("_digest", "toxic", (F.regexp_count("text", F.lit(" ")) + 1).alias("size"), words.alias("words"))
+    said = said.select("_digest", "toxic", "size", F.explode(F.concat("words", *map(beginnings, range(4, 10)))).alias("term"))
+    times = said.groupBy("_digest", "toxic", "size", "term").agg(F.count(F.lit(1)).alias("times"))
+    repeated = F.col("term").endswith("*") & (F.col("times") > 1) & (F.col("times") * REPEATED_IN >= F.col("size"))
+    kinds = F.array_compact(F.array("term", F.when(repeated, F.regexp_replace("term", r"\*$", "+"))))
     counts = (
-        texts.select("toxic", F.explode(F.array_distinct(F.concat(words, *begun))).alias("term"))
+        times.select("toxic", F.explode(kinds).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
         .where(F.col("bad") >= max(3, toxic / 50))
