@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``simhash``     - groups of near-equal texts
 * ``sharding``    - shards of near-equal bytes, close in their metadata
 * ``merkle``      - fingerprints that tell whether and where texts differ
+* ``licenses``    - license notices, by ordered signature rules
+* ``phrases``     - phrases whose words belong together, counted over FM-indexes
+* ``manifest``    - a Merkle root of a dataset, with a proof for each row
 
 ``jobs`` applies them to the tables of a data folder.
 """

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import counts, exact, mixing, packing, private, sharding, simhash, token_files, toxicity
+from segmint.llm import counts, exact, licenses, mixing, packing, phrases, private, sharding, simhash, token_files, toxicity
 from segmint.llm.common import running_total, stored
 from segmint.llm.tokens import read_tokenizer
 from segmint.sources.storage import job_dir
@@ -99,3 +99,30 @@ def near_equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near-equal texts it belongs to."""
     rows = simhash.group_near_texts(read_documents(spark, data_dir))
     return rows.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the phrases stand that are counted in any case."""
+    docs = read_documents(spark, data_dir)
+    rows = licenses.find_licenses(docs.select("doc_id", "text"))
+
+    def names(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda s: s["label"]))), ",")
+
+    phrase = F.filter("licenses", lambda s: s["priority"] == len(licenses.SURE))
+    starts = F.transform(phrase, lambda s: s["start"].cast("long"))
+    return rows.select(
+        "doc_id",
+        F.coalesce(F.regexp_count("text", F.lit(licenses.WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.size(phrase).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        names(phrase).alias("base_labels"),
+        names(F.col("licenses")).alias("labels"),
+        licenses.sureness(F.col("licenses")).alias("score"),
+    )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.best_collocations(read_documents(spark, data_dir))
