@@ -201,8 +201,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     text = F.when(F.regexp("text", F.lit(f"(?i)(?<![0-9a-z])(?:{keys})(?![0-9a-z])")), F.col("text"))
     rows = docs.withColumn("_words", plain_words(text))
     rows = rows.withColumn("_keys", F.array_distinct(F.regexp_extract_all("_words", F.lit(f"(?<![^ ])(?:{keys})(?= )"), F.lit(0))))
+    # Both columns are used outside a lambda too; otherwise Spark would move them into it and compute them for every rule.
     tried = F.filter(listed, lambda r: F.arrays_overlap(r["keys"], "_keys"))
-    found = F.flatten(F.transform(tried, lambda r: places(F.col("_words"), r)))
+    found = F.when(F.size("_keys") > 0, F.flatten(F.transform(tried, lambda r: places(F.col("_words"), r))))
     shown = F.transform(outermost(F.coalesce(found, F.array().cast(f"array<{FOUND}>"))), lambda s: F.struct(
         s["start"].alias("start"), (-s["minus_end"]).alias("end"), s["label"].alias("label"), s["priority"].alias("priority")
     ))
@@ -212,4 +213,4 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 def sureness(licenses: Column) -> Column:
     """How sure it is that a text names a license, from 0 to 1: as its surest detection."""
     best = F.array_min(F.transform(licenses, lambda s: s["priority"]))
-    return F.coalesce(F.element_at(F.array(*[F.lit(s) for s in SURE]), best), F.lit(0.0))
+    return F.when(F.size(licenses) > 0, F.element_at(F.array(*[F.lit(s) for s in SURE]), best)).otherwise(0.0)
