@@ -46,8 +46,8 @@ def index_words(texts: list[bytes], depth: int) -> tuple[np.ndarray, list[bytes]
     Returns the number of the word before each suffix, and for every word its
     text, its first row and its count.  Word 0 ends a piece of text.
     """
-    words = _END.join([b"", *texts, b""]).translate(_SIGNS).replace(_END, b" \xff ").split()
-    coded = pa.array(words, pa.binary()).dictionary_encode()
+    whole = _END.join([b"", *texts, b""]).translate(_SIGNS).replace(_END, b" \xff ")
+    coded = pa.array(whole.split(), pa.binary()).dictionary_encode()
     numbers = coded.indices.to_numpy().astype(np.int32)
     rows = stable_order(numbers)
     for _ in range(depth - 1):
@@ -193,5 +193,6 @@ def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, inner_pe
 def best_collocations(docs: DataFrame, most: int = 2000, **options) -> DataFrame:
     """The first ``most`` collocations of each language with their ``rank``: by score, then count, then text."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = collocations(docs, **options).withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # The plain row number lets Spark drop what can't be among the first before it brings a language together.
+    ranked = collocations(docs, **options).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    return ranked.select("lang", F.col("_rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
