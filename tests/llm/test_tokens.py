@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from segmint.llm import counts, token_files
+from segmint.llm.tokens import word_encoder
 from segmint.llm.word_coding import decode_lists, encode_lists
 
 
@@ -54,3 +55,21 @@ def test_ties_keep_the_longest_last_piece():
     count = counts.piece_counter(vocabulary)
     for n in range(1, 12):
         assert count("a" * n) == len(whole.encode("a" * n).ids)
+
+
+def test_encoder_equals_the_library_on_made_up_texts(tokenizer_json):
+    whole = Tokenizer.from_str(tokenizer_json)
+    draw = random.Random(11)
+    pieces = ["<|endoftext|>", "<|EndOfText|>", "<|STARTOFTEXT|>", "it's", "IT'S,", "don't!?", "Ünïté", "Ü", "été.", "ΣΑΣ", "σας,", "naïve...", "x1y22",
+              "İstanbul", "K", "漢字", "\x85", "\xa0", "　", " ", "'", "''s", "--", "a_b", "$$$", "é,", "ß", "ŉ", "ǅ", "😀", "\0", "0", ",", "word", "Word,"]
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", "", " ", "\n", "\t "]) for _ in range(draw.randrange(30))) for _ in range(3000)]
+    encode = word_encoder(tokenizer_json)
+    want = [array("I", e.ids).tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert encode([t.encode() for t in texts]) == want
+
+
+def test_other_tokenizers_encode_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        other = f.read()
+    texts = ["two  words", " It's\na <|endoftext|> TEXT ", ""]
+    assert word_encoder(other)([t.encode() for t in texts]) == [array("I", Tokenizer.from_str(other).encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
