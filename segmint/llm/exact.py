@@ -47,6 +47,12 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay: one for each distinct text."""
-    kept = group_equal_texts(docs).where("kept")
-    return kept.dropDuplicates(["text_sha256"]).select(*docs.columns)
+    """One row of ``docs`` for each distinct text, as ``group_equal_texts`` tells them apart.
+
+    The row with the smallest ``doc_id`` stays, one without id only where a group
+    has no other; of rows that share both, one.
+    """
+    text = F.regexp_replace(text_of(docs), f"{SPACE}+", " ").alias("_text")
+    order = F.struct(docs["doc_id"].isNull(), docs["doc_id"], docs["text"])
+    groups = docs.groupBy(F.unhex(F.md5(text)).alias("_hash"), text).agg(F.min_by(F.struct(*[docs[c] for c in docs.columns]), order).alias("_first"))
+    return groups.select("_first.*")

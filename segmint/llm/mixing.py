@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from segmint.llm.common import WORD, running_total, stored, text_of
 
+#: How many documents of a source are tried for the gap before its target.
+FILLERS = 1000
+
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
@@ -62,10 +65,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int
 
     A source whose target is n times its size or more is taken n times in
     full.  The rest of the target is filled in the order of the sampling keys,
-    which favour documents of higher ``quality``, until the next document would
-    lie more than half beyond it.  Where that order ends is one row for each
-    source, so the documents themselves are never shuffled.  Rows that share
-    ``doc_id`` and text share a key and are taken together.
+    which favour documents of higher ``quality``, up to the first document that
+    doesn't fit.  The gap that this leaves, less than one document, is filled by
+    those of the next ``FILLERS`` shorter documents that still fit.  Which
+    documents that makes is one row for each source, so the documents themselves
+    are never shuffled.  Rows that share ``doc_id`` and text share a key and are
+    taken together.
     """
     own = docs.drop("size", "source_size", "target", "times")
     text = text_of(own)
@@ -79,19 +84,31 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int
     ).withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
     same = F.col("source").eqNullSafe(F.col("_source"))
     placed = running_total(small, ["_key"], "size", "_before", by=["source"])
-    ends = (
-        placed.join(targets, same)
-        .where((F.col("_before") + F.col("size") / 2 <= F.col("_rest")) & (F.col("_rest") > 0))
-        .groupBy("_source")
-        .agg(F.max("_key").alias("_last"))
-    )
-    plan = targets.join(ends.withColumnRenamed("_source", "_ended"), F.col("_source").eqNullSafe(F.col("_ended")), "left")
-    plan = stored(plan.select("_source", "source_size", "target", "_epochs", "_last"), "mix-plan")
-    times = F.col("_epochs") + F.coalesce(F.col("_key") <= F.col("_last"), F.lit(False)).cast("int")
+    end = F.col("_before") + F.col("size")
+    ends = placed.join(targets, same).where((end <= F.col("_rest")) & (F.col("_rest") > 0)).groupBy(F.col("_source").alias("_ended"))
+    plan = targets.join(ends.agg(F.max("_key").alias("_last"), F.max(end).alias("_filled")), F.col("_source").eqNullSafe(F.col("_ended")), "left")
+    plan = stored(plan.withColumn("_gap", F.col("_rest") - F.coalesce("_filled", F.lit(0))), "mix-ends")
+    fitting = small.join(plan, same).where((F.col("_key") > F.coalesce("_last", F.lit(-1.0))) & F.col("size").between(F.lit(1), F.col("_gap")))
+    fitting = fitting.withColumn("_turn", F.row_number().over(Window.partitionBy("source").orderBy("_key"))).where(F.col("_turn") <= FILLERS)
+    turns = F.array_sort(F.collect_list(F.struct("_key", "size"))).alias("_turns")
+
+    def fill(state: Column, one: Column) -> Column:
+        fits = one["size"] <= state["gap"]
+        keys = F.when(fits, F.concat(state["keys"], F.array(one["_key"]))).otherwise(state["keys"])
+        return F.struct(F.when(fits, state["gap"] - one["size"]).otherwise(state["gap"]).alias("gap"), keys.alias("keys"))
+
+    fillers = fitting.groupBy(F.col("source").alias("_filled_source")).agg(turns, F.first("_gap").alias("_gap"))
+    start = F.struct(F.col("_gap").cast("double").alias("gap"), F.array().cast("array<double>").alias("keys"))
+    fillers = fillers.select("_filled_source", F.aggregate("_turns", start, fill, lambda state: state["keys"]).alias("_more"))
+    plan = plan.join(fillers, F.col("_source").eqNullSafe(F.col("_filled_source")), "left")
+    plan = stored(plan.select("_source", "source_size", "target", "_epochs", "_last", "_more"), "mix-plan")
+    chosen = F.coalesce(F.col("_key") <= F.col("_last"), F.lit(False)) | F.coalesce(F.array_contains("_more", F.col("_key")), F.lit(False))
+    times = F.col("_epochs") + chosen.cast("int")
     return rows.join(plan, same).select(*own.columns, "size", "source_size", "target", F.least(times, F.lit(most)).alias("times"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken."""
-    taken = mix_sources(docs, **options).where("times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    """The mix itself: each row of ``docs``, with its own columns, as often as it is taken."""
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("_row")
+    taken = mix_sources(docs.select(row, "doc_id", "source", "text"), **options).where("times > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("_row.*")

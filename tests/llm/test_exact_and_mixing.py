@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmint.llm import exact, mixing, sharding
 
@@ -101,3 +102,25 @@ def test_every_row_gets_a_shard(odd_documents, no_documents):
     rows = sharding.shard_documents(odd_documents).collect()
     assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in odd_documents.collect())
     assert sharding.shard_documents(no_documents).count() == 0
+
+
+def test_rows_keep_their_own_columns(odd_documents):
+    own = Counter(map(tuple, odd_documents.collect()))
+    for made in (exact.drop_equal_texts(odd_documents), mixing.mixed(odd_documents)):
+        assert set(map(tuple, made.collect())) <= set(own)
+
+
+def test_draw_equals_a_plain_one(odd_documents):
+    docs = odd_documents.dropDuplicates(["doc_id"])
+    key = mixing.sampling_key(docs["doc_id"], mixing.quality(F.coalesce(docs["text"], F.lit(""))), 42).alias("key")
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", key).collect()}
+    sources = defaultdict(list)
+    for r in mixing.mix_sources(docs).collect():
+        sources[r.source].append(r)
+    for rows in sources.values():
+        whole, left = divmod(rows[0].target, rows[0].source_size) if rows[0].source_size else (0, 0)
+        for r in sorted(rows, key=lambda r: keys[r.doc_id]):
+            fits = r["size"] <= left if r["size"] else None
+            left -= r["size"] if fits else 0
+            if fits is not None:
+                assert r.times == min(3, whole + fits)
