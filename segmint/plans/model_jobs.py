@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.operators import density, kmeans as km, neighbors, silhouette as sil, ward
+from segmint.operators import density, kmeans as km, neighbors, silhouette as sil, spectral, ward
 from segmint.operators.features import minmax_scale
 from segmint.operators.projection import assign_nearest_centroid as nearest_centroid
 from segmint.operators.projection import embed_2d as project_2d
@@ -83,6 +83,11 @@ def k_selection_report(spark: SparkSession, data_dir: str, max_k: int = 10, step
     )
 
 
+def spectral_clusters(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Segments that need not be round: groups of customers linked by their nearest neighbours."""
+    return spectral.spectral_clusters(customer_spend_matrix(spark, data_dir), FEATURES, k, seed=seed)
+
+
 # -- silhouettes of stored labelling runs ------------------------------------------------
 
 
