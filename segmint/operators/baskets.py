@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.lists import is_list_literal, parse_list_literal
+from segmint.functions.ranking import row_number_within
 from segmint.operators.quality import keep_first_version
 
 LATE_AFTER = "48 hours"
@@ -150,3 +151,24 @@ def basket_quality_counts(raw: DataFrame, customers: DataFrame, late_after: str
     ).select("x.*")
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("issue"))
     return long_rows.unionByName(long_inv).unionByName(long_orphans).withColumn("_o", order).orderBy("_o").drop("_o")
+
+
+def basket_vocabulary(baskets: DataFrame) -> DataFrame:
+    """``cluster``, ``column`` (from 0) and ``item``: the distinct items of each cluster's baskets in code-point order."""
+    items = baskets.select("cluster", F.explode("items").alias("item")).where("item is not null").distinct()
+    numbered = row_number_within(items, ["cluster"], [F.col("item")], "_number")
+    return numbered.select("cluster", (F.col("_number") - 1).cast("int").alias("column"), "item")
+
+
+def basket_matrix(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each basket as the columns of its cluster's ``vocabulary`` that are set, in ascending order.
+
+    Sparse, so the number of columns has no limit.  An empty basket has no column.
+    """
+    widths = vocabulary.groupBy("cluster").agg(F.count(F.lit(1)).cast("int").alias("column_count"))
+    lines = baskets.select("invoice_id", "cluster", F.explode_outer(F.array_distinct("items")).alias("item"))
+    columns = F.array_sort(F.collect_list("column")).alias("item_columns")
+    rows = lines.join(vocabulary, ["cluster", "item"], "left").groupBy("invoice_id", "cluster").agg(columns)
+    return rows.join(widths, "cluster", "left").select(
+        "invoice_id", "cluster", F.coalesce("column_count", F.lit(0)).alias("column_count"), "item_columns"
+    )

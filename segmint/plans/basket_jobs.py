@@ -87,3 +87,12 @@ def customer_basket_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend per category as their baskets and the prices of the day give it."""
     baskets = prepared_baskets(spark, data_dir).select("customer_id", "invoice_time", "items")
     return pr.basket_spend(baskets, read_prices(spark, data_dir), read_mapping(spark, data_dir))
+
+
+def basket_one_hot(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, cluster: int | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Write each segment's item vocabulary and return its baskets as a sparse matrix over it."""
+    out_dir = out_dir or job_dir(spark, "basket_one_hot")
+    baskets = cut(segment_baskets(spark, data_dir, run, cluster))
+    bk.basket_vocabulary(baskets).write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
+    return bk.basket_matrix(baskets, spark.read.parquet(f"{out_dir}/vocabulary"))
