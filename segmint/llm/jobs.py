@@ -68,8 +68,9 @@ def in_held_out_fold(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """A model learnt without the documents that are kept back, labelled or not."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~in_held_out_fold())
-    return toxicity.fit_toxicity(docs, labels)
+    return toxicity.fit_toxicity(docs.where(~in_held_out_fold()), labels)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     numbers = [number(k) for k in private.KINDS]
-    return rows.select("doc_id", *numbers, F.sha2(listed("found.base"), 256).alias("base_sha256"), listed("found.spans").alias("spans"))
+    digest, every = F.sha2(listed("found.base"), 256).alias("base_sha256"), F.size("found.spans").cast("long").alias("n_spans")
+    return rows.select("doc_id", *numbers, digest, listed("found.spans").alias("spans"), every)
 
 
 def near_equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,11 @@ def varied(kind: str, text: str, draw: random.Random) -> str:
     return text.replace("@", draw.choice([" @ ", "(@)", "@ "]))
 
 
-def training_rows(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+def training_rows(texts: DataFrame, most: int, per_text: int, places: int, per_kind: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of symbols and their tags, from at most ``most`` texts that hold a digit or ``@``.
 
     Every span that the patterns find is taken with its surroundings, as it is
-    and written another way; windows without a span show what is none.
+    and written another way; windows without a span show what is none.  For the limits see ``fit_tagger``.
     """
 
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +106,11 @@ def training_rows(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
             rows = []
             for text in batch.column(0).to_pylist():
                 spans = pattern_spans(text)
-                for kind, a, b in spans[:20]:
+                for kind, a, b in spans[:per_text]:
                     if b - a <= 50:
                         rows.append((kind, text[max(0, a - 50) : a], text[a:b], text[b : b + 60]))
-                places = [m.start() for m in re.finditer(r"[0-9@]+", text) if not any(a - 60 < m.start() < b + 60 for _, a, b in spans)]
-                rows += [("", text[max(0, p - 40) : p], text[p : p + 50], "") for p in places[:: max(1, len(places) // 4)][:4]]
+                others = [m.start() for m in re.finditer(r"[0-9@]+", text) if not any(a - 60 < m.start() < b + 60 for _, a, b in spans)]
+                rows += [("", text[max(0, p - 40) : p], text[p : p + 50], "") for p in others[:: max(1, len(others) // places)][:places]]
             yield pa.record_batch([pa.array(c, pa.string()) for c in (zip(*rows) if rows else [[]] * 4)], names=["kind", "head", "body", "tail"])
 
     chosen = texts.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("_digest")).distinct()
@@ -119,7 +119,7 @@ def training_rows(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     found = sorted(set(map(tuple, sample.mapInArrow(snippets, "kind string, head string, body string, tail string").collect())))
     draw, rows, tags = random.Random(7), [], []
     draw.shuffle(found)
-    by_kind = {k: [r for r in found if r[0] == k][:600] for k in ("", *KINDS)}
+    by_kind = {k: [r for r in found if r[0] == k][:per_kind] for k in ("", *KINDS)}
     for kind, head, body, tail in (r for group in by_kind.values() for r in group):
         for item in (body, varied(kind, body, draw)) if kind else (body,):
             shift = draw.randrange(51)
@@ -132,47 +132,61 @@ def training_rows(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows).reshape(-1, WINDOW), np.array(tags, np.int64).reshape(-1, WINDOW)
 
 
-def fit_tagger(docs: DataFrame, most: int = 6000) -> Weights | None:
-    """A tagger learnt from at most ``most`` distinct texts of ``docs``; None where these hold no span."""
-    rows, tags = training_rows(docs.select("text"), most)
+def fit_tagger(docs: DataFrame, most: int = 6000, per_text: int = 20, places: int = 4, per_kind: int = 600) -> Weights | None:
+    """A tagger learnt from at most ``most`` distinct texts of ``docs``; None where these hold no span.
+
+    A text gives at most ``per_text`` spans and ``places`` windows without one, and at
+    most ``per_kind`` of each kind, drawn at random, are learnt from.
+    """
+    rows, tags = training_rows(docs.select("text"), most, per_text, places, per_kind)
     return train(rows, tags, _OTHER + 1, len(KINDS) + 1) if tags.any() else None
 
 
 def tagged_spans(texts: list[str], weights: Weights | None) -> list[list[Span]]:
     """The spans that the tagger finds in each text.
 
-    Every item of the four kinds holds a digit or ``@``; windows without either
-    hold no span and are not run.  Spans that can't be of their kind are dropped.
+    Every item of the four kinds holds a digit or ``@``, so windows around these are
+    run first, and then those that a span reaches into, until all have ended: what
+    is found is the same as if every window were run.  Spans that can't be of their
+    kind are dropped.
     """
     out: list[list[Span]] = [[] for _ in texts]
     if weights is None:
         return out
-    half, wanted, codes = WINDOW // 2, [], []
+    half, codes, tags, done, wanted = WINDOW // 2, {}, {}, set(), []
     signs = np.isin(np.arange(_OTHER + 1), [SYMBOLS.index("9"), SYMBOLS.index("@")])
     for n, text in enumerate(texts):
-        codes.append(symbols_of(text))
-        places = np.flatnonzero(signs[codes[-1]])
-        near = np.unique(places // half)
-        wanted += [(n, int(k)) for k in np.union1d(near, near - 1) if k >= 0]
-    tags = {n: np.zeros(len(codes[n]), np.uint8) for n, _ in wanted}
-    for at in range(0, len(wanted), 2048):
-        some = wanted[at : at + 2048]
-        windows = np.zeros((len(some), WINDOW), np.uint8)
-        for row, (n, k) in zip(windows, some, strict=True):
-            piece = codes[n][k * half : k * half + WINDOW]
-            row[: len(piece)] = piece
-        for found, (n, k) in zip(best_tags(weights, windows), some, strict=True):
-            first = 0 if k == 0 else half // 2
-            last = min(WINDOW if (k + 2) * half >= len(codes[n]) else half // 2 + half, len(codes[n]) - k * half)
-            tags[n][k * half + first : k * half + last] = found[first:last]
+        code = symbols_of(text)
+        # Window k starts at k * half and gives the tags of its middle, the first also those before it.
+        middles = np.unique(np.maximum(0, (np.flatnonzero(signs[code]) - half // 2) // half))
+        if len(middles):
+            codes[n], tags[n] = code, np.zeros(len(code), np.uint8)
+            wanted += [(n, int(k)) for k in middles]
+    while wanted:
+        done.update(wanted)
+        reached = set()
+        for at in range(0, len(wanted), 2048):
+            some = wanted[at : at + 2048]
+            windows = np.zeros((len(some), WINDOW), np.uint8)
+            for row, (n, k) in zip(windows, some, strict=True):
+                piece = codes[n][k * half : k * half + WINDOW]
+                row[: len(piece)] = piece
+            for found, (n, k) in zip(best_tags(weights, windows), some, strict=True):
+                first, last = (0 if k == 0 else half // 2), min(half // 2 + half, len(codes[n]) - k * half)
+                tags[n][k * half + first : k * half + last] = found[first:last]
+                if k and found[first]:
+                    reached.add((n, k - 1))
+                if k * half + last < len(codes[n]) and found[last - 1]:
+                    reached.add((n, k + 1))
+        wanted = sorted(reached - done)
     for n, tag in tags.items():
         edges = np.flatnonzero(np.diff(tag, prepend=0, append=0))
         for a, b in zip(edges.tolist(), edges[1:].tolist()):
             if tag[a]:
-                a += len(texts[n][a:b]) - len(texts[n][a:b].lstrip())
-                b -= len(texts[n][a:b]) - len(texts[n][a:b].rstrip())
-                if plausible(KINDS[tag[a] - 1], texts[n][a:b]):
-                    out[n].append((KINDS[tag[a] - 1], a, b))
+                item = texts[n][a:b]
+                a, kind = a + len(item) - len(item.lstrip()), KINDS[tag[a] - 1]
+                if item.strip() and plausible(kind, item.strip()):
+                    out[n].append((kind, a, a + len(item.strip())))
     return out
 
 

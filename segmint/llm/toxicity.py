@@ -21,12 +21,13 @@ from segmint.llm.common import stored
 PATTERNS = ("no term", "several terms", "one term in 50 words", "mostly capitals", "many marks")
 
 #: A text repeats a word beginning if twice or more, and at least one in so many words, begin so.
-REPEATED_IN = 150
+#: Each rate makes voters of its own; which of them are used is decided like for any other term.
+RATES = (30, 100, 300, 1000)
 
 
 @dataclass
 class ToxicityModel:
-    """``terms`` end in ``*`` where they stand for any word that begins so, in ``+`` if only for repeated ones.
+    """``terms`` end in ``*`` where they stand for any word that begins so, in ``+`` and one of ``RATES`` if only for repeated ones.
 
     ``weights`` are theirs and the patterns'.
     """
@@ -40,13 +41,13 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
     """A function from a text to its votes: 1 toxic, -1 clean, 0 none; one per term and pattern."""
     import ahocorasick
 
-    automaton = ahocorasick.Automaton()
+    automaton, rates = ahocorasick.Automaton(), np.zeros(len(terms))
     for i, term in enumerate(terms):
-        word = term.rstrip("*+")
+        word, _, rate = term.rstrip("*").partition("+")
+        rates[i] = int(rate or 0)
         automaton.add_word(word, [*automaton.get(word, []), (i, len(word), term != word)])
     if terms:
         automaton.make_automaton()
-    repeated = np.array([term.endswith("+") for term in terms], bool)
 
     def vote(text: str) -> np.ndarray:
         votes, lower, met = np.zeros(len(terms) + len(PATTERNS), np.float32), text.lower(), []
@@ -57,9 +58,10 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
                     met.append((i, start))
         words = text.count(" ") + 1
         times = np.bincount([i for i, _ in met], minlength=len(terms)) if met else np.zeros(len(terms))
-        votes[: len(terms)] = np.where(repeated, (times > 1) & (times * REPEATED_IN >= words), times > 0)
+        votes[: len(terms)] = np.where(rates > 0, (times > 1) & (times * rates >= words), times > 0)
         hits = {start for i, start in met if votes[i]}
-        capitals = sum(map(str.isupper, text[:: max(1, len(text) // 1000)])) / (1 + min(len(text), 1000))
+        signs = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+        capitals = np.count_nonzero((signs >= 65) & (signs <= 90)) / (1 + len(text))
         marks = sum(map(text.count, "!*#$%&")) / (1 + len(text))
         votes[len(terms) :] = (-(not hits), len(hits) > 1, 50 * len(hits) >= words, capitals > 0.5, marks > 0.1)
         return votes
@@ -73,25 +75,25 @@ def posterior_labels(votes: np.ndarray, prior: float, given: np.ndarray | None =
     Every voter has chances of voting 1, 0 and -1 for either label.  A voter that
     agrees with others beyond what the label explains counts for less: its
     evidence is divided by the sum of its correlations, its own (1) included.
-    ``given`` labels (0 or 1) are one more voter, right in 99 of 100 cases; they
-    keep the two groups from becoming, say, two languages.
+
+    ``given`` labels (0, 1, or -1 where there is none) are one more voter, whose
+    accuracy is estimated like that of the others but which no correlation
+    lessens.  They also say where the estimates start.
     """
-    known = 0.0 if given is None else (2 * given - 1) * np.log(99)
+    given = np.full(len(votes), -1) if given is None else given
+    votes = np.column_stack([votes, np.where(given < 0, 0, 2 * given - 1)])
     kinds = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
-    chance = np.where((votes > 0).any(axis=1), 0.9, 0.1)
-    share = np.ones(votes.shape[1])
-    if given is not None:
-        chance = np.where(given > 0, 0.99, 0.01)
+    chance = np.where(given >= 0, given > 0, (votes > 0).any(axis=1)) * 0.8 + 0.1
     for _ in range(rounds):
         either = []
         for p in (chance, 1 - chance):
             either.append((np.einsum("n,nvk->vk", p, kinds) + 0.1) / (p.sum() + 0.3))
         expected = chance[:, None] * np.einsum("vk,k->v", either[0], [-1, 0, 1]) + (1 - chance[:, None]) * np.einsum("vk,k->v", either[1], [-1, 0, 1])
-        rest = votes - expected
+        rest = (votes - expected)[:, :-1]
         scale = np.sqrt((rest**2).mean(axis=0)) + 1e-3
         share = 1 / np.maximum(1, np.clip(rest.T @ rest / len(votes) / np.outer(scale, scale), 0, 1).sum(axis=0))
-        evidence = np.einsum("nvk,vk->nv", kinds, np.log(either[0] / either[1])) @ share
-        chance = 1 / (1 + np.exp(-np.clip(evidence + known + np.log(prior / (1 - prior)), -30, 30)))
+        evidence = np.einsum("nvk,vk->nv", kinds, np.log(either[0] / either[1])) @ np.append(share, 1)
+        chance = 1 / (1 + np.exp(-np.clip(evidence + np.log(prior / (1 - prior)), -30, 30)))
     return chance
 
 
@@ -107,17 +109,21 @@ def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.1, r
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: int = 300) -> ToxicityModel:
-    """A model learnt from ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
-
-    At most ``most`` labelled documents are used, chosen by a hash of their id,
-    and equal texts count once; rows without id or label are passed over.  The
-    terms are words, and word beginnings of four to nine letters, found or repeated
-    in 1 of 50 toxic texts or more and at least 30 times as often there as in clean
-    ones, at most ``terms`` of them.  Without toxic texts there are none and all
-    scores are low.
+    """A model learnt from ``docs``, of which ``labels`` (``doc_id``, ``toxic``) covers some.
+
+    The terms are words, and word beginnings of four to nine letters, found or
+    repeated in 1 of 50 toxic texts or more and at least 30 times as often there as
+    in clean ones, at most ``terms`` of them.  They are looked for in at most ``most``
+    labelled documents, chosen by a hash of their id.  The label model and the
+    classifier learn from their votes on these and on as many documents without a
+    label.  Equal texts count once; rows without id or label are passed over.
+    Without toxic texts there are no terms and all scores are low.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_id"), "toxic")
     chosen = stored(chosen.dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(most), "toxic-labels")
+    others = docs.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct().join(labels.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
+    others = others.orderBy(F.xxhash64("_id"), "_id").limit(most).withColumn("toxic", F.lit(-1).cast(chosen.schema["toxic"].dataType))
+    chosen = stored(chosen.union(others), "toxic-sample")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     texts = rows.select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     texts = stored(texts.groupBy(F.xxhash64("text").alias("_digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")), "toxic-texts")
@@ -128,13 +134,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
     def beginnings(letters: int) -> Column:
         return F.transform(F.filter("words", lambda w: F.length(w) >= letters), lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
 
-    said = texts.select("_digest", "toxic", (F.regexp_count("text", F.lit(" ")) + 1).alias("size"), words.alias("words"))
+    said = texts.where("toxic >= 0").select("_digest", "toxic", (F.regexp_count("text", F.lit(" ")) + 1).alias("size"), words.alias("words"))
     said = said.select("_digest", "toxic", "size", F.explode(F.concat("words", *map(beginnings, range(4, 10)))).alias("term"))
     times = said.groupBy("_digest", "toxic", "size", "term").agg(F.count(F.lit(1)).alias("times"))
-    repeated = F.col("term").endswith("*") & (F.col("times") > 1) & (F.col("times") * REPEATED_IN >= F.col("size"))
-    kinds = F.array_compact(F.array("term", F.when(repeated, F.regexp_replace("term", r"\*$", "+"))))
+    repeated = F.col("term").endswith("*") & (F.col("times") > 1)
+    rates = [F.when(repeated & (F.col("times") * r >= F.col("size")), F.regexp_replace("term", r"\*$", f"+{r}")) for r in RATES]
     counts = (
-        times.select("toxic", F.explode(kinds).alias("term"))
+        times.select("toxic", F.explode(F.array_compact(F.array("term", *rates))).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
         .where(F.col("bad") >= max(3, toxic / 50))
@@ -145,8 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
     votes, given = np.array([r["votes"] for r in rows]), np.array([r["toxic"] for r in rows])
     if not len(votes) or not toxic:
         return ToxicityModel([], np.zeros(len(PATTERNS)), -3.0)
-    target = posterior_labels(votes, (toxic + 1) / (toxic + clean + 2), given)
-    weights = fit_linear(votes, target)
+    weights = fit_linear(votes, posterior_labels(votes, (toxic + 1) / (toxic + clean + 2), given))
     return ToxicityModel(found, weights[:-1], float(weights[-1]))
 
 

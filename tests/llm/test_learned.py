@@ -73,6 +73,35 @@ def test_tagger_adds_spans_and_keeps_those_of_the_patterns(personal):
     assert extra <= 8
 
 
+def test_windows_left_out_change_nothing(personal):
+    weights, draw = private.fit_tagger(personal), random.Random(9)
+    parts = ["a.b@c.de", "@", "(319) 555-5132", "4111.1111.1111.1111", "10 . 2 . 3 . 4", "word ", "x" * 90, " " * 40, "\n\t", "7", "é"]
+    texts = ["".join(draw.choice(parts) + " " for _ in range(draw.randint(0, 40))) for _ in range(300)]
+    found = private.tagged_spans(texts, weights)  # also a text in which white space alone is marked must not fail
+    for text, spans in zip(texts, found):
+        codes, half = private.symbols_of(text), private.WINDOW // 2
+        windows = [np.pad(codes[k : k + 2 * half], (0, max(0, 2 * half - len(codes[k:])))) for k in range(0, max(1, len(codes)), half)]
+        tag = np.concatenate([w[(half // 2 if i else 0) : half // 2 + half] for i, w in enumerate(tagger.best_tags(weights, np.array(windows)))])[: len(codes)]
+        edges = np.flatnonzero(np.diff(tag, prepend=0, append=0)).tolist()
+        every = [(private.KINDS[tag[a] - 1], text[a:b].strip()) for a, b in zip(edges, edges[1:]) if tag[a]]
+        assert [(k, text[a:b]) for k, a, b in spans] == [(k, t) for k, t in every if t and private.plausible(k, t)]
+
+
+def test_other_spellings_are_found_in_new_texts(personal):
+    weights, draw, right, found, want = private.fit_tagger(personal), random.Random(21), 0, 0, 0
+    items = {"email": "jo.{0}@post.example.org", "ip": "172.16.{0}.9", "phone": "+1 (415) 555-{1}", "card": "4111111111111111"}
+    for i in range(400):  # contact data made up for the test
+        kind = draw.choice(private.KINDS)
+        item = private.varied(kind, items[kind].format(i % 250, 1000 + i), draw)
+        head = " ".join(draw.choices(["some", "other", "Words,", "by", "2023", "room", "12", "end."], k=draw.randint(5, 40))) + " "
+        spans = private.tagged_spans([f"{head}{item} and so on until the end"], weights)[0]
+        if private.plausible(kind, item):
+            want, right = want + 1, right + ((kind, len(head), len(head) + len(item)) in spans)
+            found += len(spans)
+    print(f"recall {right / want:.3f}, precision {right / found:.3f}")
+    assert right >= 0.8 * want and right >= 0.8 * found
+
+
 def test_no_personal_data_gives_no_tagger(no_documents):
     assert private.fit_tagger(no_documents) is None
     assert no_documents.select(private.private_spans(F.col("text"), None)).count() == 0
@@ -81,7 +110,8 @@ def test_no_personal_data_gives_no_tagger(no_documents):
 def test_held_out_documents_are_scored_right(spark, sf001):
     scores = jobs.toxic_documents(spark, sf001).where("held_out")
     rows = scores.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
-    assert sum(r.predicted == r.toxic for r in rows) >= 0.95 * len(rows)
+    caught = sum(r.predicted and r.toxic for r in rows)
+    assert caught >= 0.8 * sum(r.toxic for r in rows) and caught >= 0.8 * sum(r.predicted for r in rows)
     assert all(0 <= r.score <= 1 for r in rows)
 
 
