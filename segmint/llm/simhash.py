@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ from segmint.llm.common import stored
 #: Fingerprints that one task compares: a bucket with more is dealt out in parts of this size.
 PART = 30_000
 
+#: Over how many tasks the links of one fingerprint are dealt.
+DEAL = 16
+
 
 def simhash(text: Column, words: int = 4) -> Column:
     """The 64-bit SimHash of ``text`` as a signed long (null or no word: 0).
@@ -81,23 +86,34 @@ def join_near(points: np.ndarray, others: np.ndarray | None, distance: int) -> n
     return labels
 
 
+def bucket_keys(mark: Column, rows: int, distance: int, fill: int = 2000) -> list[Column]:
+    """The buckets of a fingerprint, so many that about ``fill`` of ``rows`` fingerprints share one."""
+    wanted = max(0, int(np.ceil(np.log2(max(1, rows) / fill))))
+    agree = next((n for n in (1, 2, 3) if n * (64 // (distance + n)) >= wanted), 4)
+    width = 64 // (distance + agree)
+    bits = min(width, -(-wanted // agree))
+
+    def key(blocks: tuple[int, ...]) -> Column:
+        parts = [F.shiftleft(F.shiftrightunsigned(mark, b * width).bitwiseAND(F.lit((1 << bits) - 1)), i * bits) for i, b in enumerate(blocks)]
+        return reduce(lambda a, b: a.bitwiseOR(b), parts)
+
+    return [key(blocks) for blocks in combinations(range(distance + agree), agree)]
+
+
 def near_links(marks: DataFrame, distance: int = 4) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints of ``marks.mark`` within ``distance`` bits, directly or through others.
 
-    Two such fingerprints agree in at least one of ``distance`` + 1 blocks of
-    bits, so each is put in one bucket per block, where vantage-point trees find
-    the exact pairs.  A bucket is as narrow as its share of the rows allows; one
-    that is still large is cut into parts, and each two parts meet in one task.
-    ``marks`` holds each fingerprint once.
+    Cut into ``distance`` + n blocks of bits, two such fingerprints agree in at
+    least n of them.  Each is put in one bucket for every choice of n blocks, where
+    vantage-point trees find the exact pairs.  n is 1 while the bits of one block
+    tell enough buckets apart, and 2 or more beyond, so buckets stay small however
+    many rows there are.  One that is still large is cut into parts, and each two
+    parts meet in one task.  ``marks`` holds each fingerprint once.
     """
-    blocks = distance + 1
-    width = 64 // blocks
-    bits = min(width, max(0, int(np.ceil(np.log2(max(1, marks.count()) / 2000)))))
-    keys = F.array(*[F.shiftrightunsigned("mark", i * width).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(blocks)])
+    keys = F.array(*bucket_keys(F.col("mark"), marks.count(), distance))
     keyed = marks.select("mark", F.posexplode(keys).alias("block", "key"))
-    # At most (distance + 1) * 2 ** width rows, whatever the input.
     parts = keyed.groupBy("block", "key").agg(F.ceil(F.count(F.lit(1)) / F.lit(PART)).cast("int").alias("parts"))
-    dealt = keyed.join(F.broadcast(parts), ["block", "key"]).withColumn("part", F.pmod(F.xxhash64("mark"), "parts").cast("int"))
+    dealt = keyed.join(parts, ["block", "key"]).withColumn("part", F.pmod(F.xxhash64("mark"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
 
@@ -125,7 +141,9 @@ def components(links: DataFrame) -> DataFrame:
         if larger:
             both = both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("least")).withColumnRenamed("a", "_a")
-        met = both.join(least, F.col("a") == F.col("_a"))
+        # A node may have very many links: they are dealt over several tasks.
+        dealt = least.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEAL - 1))))
+        met = both.join(dealt, (F.col("a") == F.col("_a")) & (F.pmod(F.xxhash64("b"), F.lit(DEAL)) == F.col("_deal")))
         new = met.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")) if larger else (
             met.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select(F.col("_a").alias("a"), F.col("least").alias("b")))
         )

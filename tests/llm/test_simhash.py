@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -54,8 +55,11 @@ def test_trees_find_every_link():
         assert len(set(zip(labels.tolist(), want))) == len(set(want)) == len(set(labels.tolist()))
 
 
-def test_components_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "PART", 150)  # so that buckets are cut into parts
+@pytest.mark.parametrize("size", [900, 10**7, 10**9, 10**12])  # the more rows, the narrower the buckets
+def test_components_match_brute_force(spark, monkeypatch, size):
+    keys = simhash.bucket_keys
+    monkeypatch.setattr(simhash, "bucket_keys", lambda mark, _, distance: keys(mark, size, distance))
+    monkeypatch.setattr(simhash, "PART", 150)  # so that large buckets are cut into parts
     marks = near_marks(900, 9)
     rows = spark.createDataFrame([(i, m - (m >> 63 << 64)) for i, m in enumerate(marks)], "doc_id long, mark long")
     got = {r.doc_id: r.component_id for r in simhash.near_groups(rows).collect()}
