@@ -50,7 +50,7 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
         automaton.make_automaton()
 
     def vote(text: str) -> np.ndarray:
-        votes, lower, met = np.zeros(len(terms) + len(PATTERNS), np.float32), text.lower(), []
+        votes, lower, met = np.zeros(len(terms) + len(PATTERNS), np.int8), text.lower(), []
         for end, found in automaton.iter(lower) if terms else ():
             for i, length, begins in found:
                 start = end - length
@@ -69,8 +69,8 @@ def voter(terms: list[str]) -> Callable[[str], np.ndarray]:
     return vote
 
 
-def posterior_labels(votes: np.ndarray, prior: float, given: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
-    """The chance of label 1 for each row of ``votes``, by expectation maximisation.
+def posterior_labels(votes: np.ndarray, prior: float, given: np.ndarray | None = None, times: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
+    """The chance of label 1 for each row of ``votes``, by expectation maximisation; a row counts ``times`` times.
 
     Every voter has chances of voting 1, 0 and -1 for either label.  A voter that
     agrees with others beyond what the label explains counts for less: its
@@ -81,30 +81,32 @@ def posterior_labels(votes: np.ndarray, prior: float, given: np.ndarray | None =
     lessens.  They also say where the estimates start.
     """
     given = np.full(len(votes), -1) if given is None else given
+    times = np.ones(len(votes)) if times is None else times
     votes = np.column_stack([votes, np.where(given < 0, 0, 2 * given - 1)])
-    kinds = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
+    kinds = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(np.float32)
     chance = np.where(given >= 0, given > 0, (votes > 0).any(axis=1)) * 0.8 + 0.1
     for _ in range(rounds):
         either = []
         for p in (chance, 1 - chance):
-            either.append((np.einsum("n,nvk->vk", p, kinds) + 0.1) / (p.sum() + 0.3))
+            either.append((np.einsum("n,nvk->vk", p * times, kinds) + 0.1) / ((p * times).sum() + 0.3))
         expected = chance[:, None] * np.einsum("vk,k->v", either[0], [-1, 0, 1]) + (1 - chance[:, None]) * np.einsum("vk,k->v", either[1], [-1, 0, 1])
         rest = (votes - expected)[:, :-1]
-        scale = np.sqrt((rest**2).mean(axis=0)) + 1e-3
-        share = 1 / np.maximum(1, np.clip(rest.T @ rest / len(votes) / np.outer(scale, scale), 0, 1).sum(axis=0))
+        alike = (rest * times[:, None]).T @ rest / times.sum()
+        scale = np.sqrt(np.diag(alike)) + 1e-3
+        share = 1 / np.maximum(1, np.clip(alike / np.outer(scale, scale), 0, 1).sum(axis=0))
         evidence = np.einsum("nvk,vk->nv", kinds, np.log(either[0] / either[1])) @ np.append(share, 1)
         chance = 1 / (1 + np.exp(-np.clip(evidence + np.log(prior / (1 - prior)), -30, 30)))
     return chance
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on soft labels, the last for the constant, by Newton steps."""
+def fit_linear(features: np.ndarray, target: np.ndarray, times: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> np.ndarray:
+    """Weights of a logistic regression on soft labels, the last for the constant, by Newton steps; a row counts ``times`` times."""
     x = np.hstack([features, np.ones((len(features), 1))])
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + penalty * w
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
+        slope = x.T @ (times * (p - target)) + penalty * w
+        w -= np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
     return w
 
 
@@ -147,22 +149,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000, terms: in
         .where((F.col("bad") / max(toxic, 1)) >= 30 * (F.col("good") / max(clean, 1)))
     )
     found = [r["term"] for r in counts.orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "term").limit(terms).collect()]
-    rows = texts.select("toxic", vote_on(F.col("text"), found).alias("votes")).collect()
-    votes, given = np.array([r["votes"] for r in rows]), np.array([r["toxic"] for r in rows])
-    if not len(votes) or not toxic:
+    if not toxic:
         return ToxicityModel([], np.zeros(len(PATTERNS)), -3.0)
-    weights = fit_linear(votes, posterior_labels(votes, (toxic + 1) / (toxic + clean + 2), given))
+    # Most texts get the same few votes; each such row comes to the driver once.
+    rows = texts.select("toxic", vote_on(F.col("text"), found).alias("votes")).groupBy("toxic", "votes").count().orderBy("toxic", "votes").collect()
+    given, times = (np.array([r[c] for r in rows]) for c in ("toxic", "count"))
+    votes = np.frombuffer(b"".join(r["votes"] for r in rows), np.int8).reshape(len(rows), -1)
+    weights = fit_linear(votes, posterior_labels(votes, (toxic + 1) / (toxic + clean + 2), given, times), times)
     return ToxicityModel(found, weights[:-1], float(weights[-1]))
 
 
 def vote_on(text: Column, terms: list[str]) -> Column:
+    """The votes on ``text``, a signed byte each."""
     made: list[Callable[[str], np.ndarray]] = []
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def votes(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(voter(terms))
-        return pa.array([made[0](t.as_py() or "") for t in texts], pa.list_(pa.float32()))
+        return pa.array([made[0](t.as_py() or "").tobytes() for t in texts], pa.binary())
 
     return votes(text)
 
