@@ -37,7 +37,8 @@ def spend_trend(labelled: DataFrame, prices: DataFrame) -> DataFrame:
     a large share of the feed spreads over many tasks.
     """
     dated = labelled.where(F.col("invoice_time").isNotNull())
-    month = F.trunc(F.to_date("invoice_time"), "month").alias("month")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("invoice_time") / 86400).cast("int"))  # in UTC, whatever the session's zone
+    month = F.trunc(day, "month").alias("month")
     sums = {"lines": "item", "priced_lines": "price"}
     per_invoice = priced_lines(dated, prices).groupBy("cluster", month, "customer_id", "invoice_id").agg(
         *[F.count(c).alias(k) for k, c in sums.items()], F.coalesce(F.sum("price"), F.lit(0.0)).alias("spend")

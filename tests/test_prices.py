@@ -41,3 +41,15 @@ def test_spend_jobs_agree_on_the_tables(spark, sf0001):
     assert spend and all(abs(sum(v for k, v in r.asDict().items() if k.startswith("spend_")) - r.total_spend) < 1e-6 for r in spend)
     trend = basket_jobs.segment_spend_trend(spark, sf0001).collect()
     assert trend and all(r.priced_lines <= r["lines"] for r in trend)
+
+
+def test_months_are_those_of_utc(spark):
+    late = spark.createDataFrame([(0, 7, 1, 1_706_745_600 - 60, ["a"])], "cluster int, customer_id long, invoice_id long, at long, items array<string>")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            rows = late.selectExpr("cluster", "customer_id", "invoice_id", "timestamp_seconds(at) invoice_time", "items")
+            assert [r.month for r in prices.spend_trend(rows, price_list(spark)).collect()] == [date(2024, 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
