@@ -155,16 +155,8 @@ def count_phrases(docs: DataFrame, most_words: int = 3, least: int = 10) -> Data
     return reduce(DataFrame.union, named)
 
 
-def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, inner_percent: int = 50) -> DataFrame:
-    """Phrases of two to ``most_words`` words, each with how far its parts belong together.
-
-    Cut into two parts that occur l and r times, a phrase that occurs a times
-    scores floor(1,000,000 a a / (l r)); its weakest cut counts, of equal ones the
-    first.  A phrase inside a longer one that occurs at least ``inner_percent``
-    percent as often is left out.  Returns ``lang``, ``phrase``, ``a``, ``l``, ``r``,
-    ``n`` (all words of the language) and ``score``.
-    """
-    counts = stored(count_phrases(docs, most_words, least), "phrase-counts")
+def scored_phrases(counts: DataFrame, inner_percent: int) -> DataFrame:
+    """The collocations among the phrases of ``counts``, as ``collocations`` describes them, without ``n``."""
     whole = counts.where("words >= 2").select("lang", "phrase", "words", F.col("count").alias("a"), F.split("phrase", " ").alias("_parts"))
 
     def part(begin: Column | int, length: Column | int) -> Column:
@@ -186,13 +178,32 @@ def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, inner_pe
     inner = inner.withColumn("_begin", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("_length") + 1)))
     inner = inner.groupBy("lang", part(F.col("_begin"), F.col("_length")).alias("phrase")).agg(F.max("a").alias("_longer"))
     kept = scored.join(inner, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("_longer") < inner_percent * F.col("a"), F.lit(True)))
-    sizes = counts.where("words = 0").select("lang", F.col("count").alias("n"))
-    return kept.join(sizes, "lang").select("lang", "phrase", "a", "_weakest.l", "_weakest.r", "n", "_weakest.score")
+    return kept.select("lang", "phrase", "a", "_weakest.l", "_weakest.r", "_weakest.score")
 
 
-def best_collocations(docs: DataFrame, most: int = 2000, **options) -> DataFrame:
+def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, inner_percent: int = 50) -> DataFrame:
+    """Phrases of two to ``most_words`` words, each with how far its parts belong together.
+
+    Cut into two parts that occur l and r times, a phrase that occurs a times
+    scores floor(1,000,000 a a / (l r)); its weakest cut counts, of equal ones the
+    first.  A phrase inside a longer one that occurs at least ``inner_percent``
+    percent as often is left out.  Returns ``lang``, ``phrase``, ``a``, ``l``, ``r``,
+    ``n`` (all words of the language) and ``score``.
+    """
+    counts = stored(count_phrases(docs, most_words, least), "phrase-counts")
+    return with_size(scored_phrases(counts, inner_percent), counts)
+
+
+def with_size(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """``phrases`` with ``n``, how many words their language has."""
+    return phrases.join(counts.where("words = 0").select("lang", F.col("count").alias("n")), "lang")
+
+
+def best_collocations(docs: DataFrame, most: int = 2000, most_words: int = 3, least: int = 10, inner_percent: int = 50) -> DataFrame:
     """The first ``most`` collocations of each language with their ``rank``: by score, then count, then text."""
+    counts = stored(count_phrases(docs, most_words, least), "phrase-counts")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    # The plain row number lets Spark drop what can't be among the first before it brings a language together.
-    ranked = collocations(docs, **options).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
-    return ranked.select("lang", F.col("_rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # Ranked before anything else brings a language together, so each task first drops what can't be among the first.
+    ranked = scored_phrases(counts, inner_percent).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    rows = with_size(ranked, counts)
+    return rows.select("lang", F.col("_rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
