@@ -43,3 +43,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a table in the shared folder and read it from there, for use in loops.
+
+    A checkpoint keeps the estimated size of what it was made from, and Spark
+    multiplies those of joined tables: after some twenty rounds the number alone
+    takes minutes to work out.  A table has the size of its files.
+    """
+    path = job_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
