@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.operators import baskets as bk
 from segmint.operators import prices as pr
-from segmint.plans.common import labels_of_run, prepared_baskets
+from segmint.plans.common import baskets_with_labels, labels_of_run, prepared_baskets
 from segmint.sources.storage import cut, job_dir
 from segmint.presets import DEFAULT_RUN
 from segmint.sources.tables import BASKET_SCHEMA, read_baskets, read_customers, read_mapping, read_prices
@@ -59,7 +59,7 @@ def basket_preparation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def segment_baskets(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN, cluster: int | None = None) -> DataFrame:
-    out = prepared_baskets(spark, data_dir).join(labels_of_run(spark, data_dir, run), "customer_id", "inner")
+    out = baskets_with_labels(spark, data_dir, prepared_baskets(spark, data_dir), labels_of_run(spark, data_dir, run))
     if cluster is not None:
         out = out.filter(F.col("cluster") == F.lit(cluster))
     return out.select("invoice_id", "customer_id", F.col("cluster").cast("int"), "items")
@@ -78,7 +78,7 @@ def segment_category_mix(spark: SparkSession, data_dir: str, run: str = DEFAULT_
 def segment_spend_trend(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Monthly baskets, lines and spend of each segment, to follow how segments move."""
     labels = labels_of_run(spark, data_dir, run).select("customer_id", F.col("cluster").cast("int"))
-    baskets = prepared_baskets(spark, data_dir).join(labels, "customer_id")
+    baskets = baskets_with_labels(spark, data_dir, prepared_baskets(spark, data_dir), labels)
     rows = baskets.select("cluster", "customer_id", "invoice_id", "invoice_time", "items")
     return pr.spend_trend(rows, read_prices(spark, data_dir))
 
