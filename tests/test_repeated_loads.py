@@ -43,6 +43,30 @@ def test_basket_streams_read_part_files(spark, part_files):
     assert stream_jobs.stream_hourly_baskets(spark, part_files).count() > 0
 
 
+@pytest.mark.parametrize("job, table", [
+    (stream_jobs.customer_extract_ingest, "master"),
+    (stream_jobs.stream_item_summary, "invoices"),
+    (stream_jobs.stream_hourly_baskets, "seen"),
+])
+def test_small_files_share_a_batch(spark, part_files, tmp_path, job, table):
+    job(spark, part_files, str(tmp_path))
+    assert [f.name for f in (tmp_path / table / "log").iterdir() if f.is_dir()] == ["batch_id=0"]
+
+
+def test_streams_go_on_with_files_that_arrive_later(spark, sf0001, tmp_path):
+    data, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for turn, flush in ((0, False), (1, True)):
+        for name, rows, at in (("customer_basket", read_baskets(spark, sf0001), "loaded_at"), ("customer_info", read_customers(spark, sf0001), "extracted_at")):
+            middle = rows.selectExpr(f"timestamp_micros(percentile_approx(unix_micros({at}), 0.5)) m").first().m
+            rows.where((F.col(at) > middle) == bool(turn)).coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
+        items = stream_jobs.stream_item_summary(spark, data, f"{out}/items")
+        customers = stream_jobs.customer_extract_ingest(spark, data, f"{out}/customers")
+        hours = stream_jobs.stream_hourly_baskets(spark, data, f"{out}/hours", flush_at_end=flush)
+    assert rows_of(items) == rows_of(basket_jobs.item_summary(spark, sf0001).select(*items.columns))
+    assert rows_of(customers) == rows_of(first_customers(spark, sf0001).select(*customers.columns))
+    assert rows_of(hours) == rows_of(stream_jobs.stream_hourly_baskets(spark, sf0001))
+
+
 def test_long_chain_is_one_component(spark):
     nodes = spark.range(3000).select("id")
     edges = spark.range(2999).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
