@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmint.functions.heavy import in_small_parts
 from segmint.operators import baskets as bk
 from segmint.operators import prices as pr
 from segmint.plans.common import baskets_with_labels, labels_of_run, prepared_baskets
@@ -72,7 +73,8 @@ def item_summary_by_segment(spark: SparkSession, data_dir: str, run: str = DEFAU
 def segment_category_mix(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
     from segmint.operators.categories import category_mix
 
-    return category_mix(segment_baskets(spark, data_dir, run), read_mapping(spark, data_dir))
+    baskets = in_small_parts(segment_baskets(spark, data_dir, run), "invoice_id", read_baskets(spark, data_dir))
+    return category_mix(baskets, read_mapping(spark, data_dir))
 
 
 def segment_spend_trend(spark: SparkSession, data_dir: str, run: str = DEFAULT_RUN) -> DataFrame:
