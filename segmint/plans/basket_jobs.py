@@ -82,7 +82,7 @@ def segment_spend_trend(spark: SparkSession, data_dir: str, run: str = DEFAULT_R
     labels = labels_of_run(spark, data_dir, run).select("customer_id", F.col("cluster").cast("int"))
     baskets = baskets_with_labels(spark, data_dir, prepared_baskets(spark, data_dir), labels)
     rows = baskets.select("cluster", "customer_id", "invoice_id", "invoice_time", "items")
-    return pr.spend_trend(rows, read_prices(spark, data_dir))
+    return pr.spend_trend(in_small_parts(rows, "invoice_id", read_baskets(spark, data_dir)), read_prices(spark, data_dir))
 
 
 def customer_basket_spend(spark: SparkSession, data_dir: str) -> DataFrame:
