@@ -47,7 +47,8 @@ def write_prepared_baskets(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     parsed.write.mode("overwrite").parquet(paths["baskets"])
     quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     stored = spark.read.parquet(paths["baskets"])
-    bk.item_summary(stored).write.mode("overwrite").parquet(paths["item_summary"])
+    dealt = in_small_parts(stored.select("invoice_id", "customer_id", "items"), "invoice_id", stored)
+    bk.item_summary(dealt).write.mode("overwrite").parquet(paths["item_summary"])
     return paths
 
 
